@@ -110,7 +110,9 @@ class Prepared:
 
 def prepare(feature_table: DataFrame, s: Settings) -> Prepared:
     checkpoint_root(feature_table.sparkSession)
-    with_split = feature_table.withColumn("split", split_column(F.col("mes_int"), s))
+    # Materialise the feature table once: the encoders take several passes
+    # over it and must not each recompute the curation and history shuffle.
+    with_split = feature_table.withColumn("split", split_column(F.col("mes_int"), s)).checkpoint(eager=True)
     encoders = fit_encoders(with_split)
     matrix = encoders.transform(with_split).checkpoint(eager=True)
     return Prepared(matrix, encoders)
@@ -230,12 +232,12 @@ class BoostedFit:
         return exact_auc(staged, ["round"], "_p", LABEL).select("round", F.col("auc").alias("validation_auc"))
 
 
-def choose_rounds(curve: list[tuple[int, float]], patience: int) -> tuple[list[tuple[int, float]], int]:
+def choose_rounds(curve: list[tuple[int, float]], patience: int) -> tuple[list[tuple[int, float]], int, bool]:
     """Apply the patience rule to a per-round AUC curve.
 
-    Returns the evaluated prefix of the curve (it stops at the first round that
-    is ``patience`` rounds after the best so far without a strictly higher AUC)
-    and the earliest round with the highest AUC.
+    Returns the evaluated prefix of the curve (it ends at the first round that
+    is ``patience`` rounds after the best so far without a strictly higher
+    AUC), the earliest round with the highest AUC, and whether the rule fired.
     """
     best_round, best_auc = 0, float("-inf")
     evaluated = []
@@ -245,28 +247,48 @@ def choose_rounds(curve: list[tuple[int, float]], patience: int) -> tuple[list[t
         if value > best_auc:
             best_round, best_auc = rnd, value
         elif rnd - best_round >= patience:
-            break
-    return evaluated, best_round
+            return evaluated, best_round, True
+    return evaluated, best_round, False
+
+
+def _fit_gbt(data: DataFrame, rounds: int, s: Settings):
+    gbt = GBTClassifier(
+        featuresCol="_vec", labelCol="_y", weightCol="_w", maxIter=rounds, maxDepth=s.boost_depth,
+        stepSize=s.boost_rate, subsamplingRate=s.boost_row_fraction,
+        featureSubsetStrategy=s.boost_feature_fraction, seed=s.seed,
+    )
+    return gbt.fit(data)
 
 
 def train_boosted(train: DataFrame, validation: DataFrame, s: Settings) -> BoostedFit:
+    """Boosted trees with rounds chosen by validation AUC and patience.
+
+    With a fixed seed, a fit of r rounds equals the first r trees of any
+    longer fit, so the model is fitted in growing chunks (2 x patience
+    rounds, doubling) and stops as soon as the patience rule has fired within
+    the fitted rounds, or at the round cap.  The chosen model is the same as
+    fitting the cap at once.
+    """
     n0, n1 = class_counts(train)
     weights = S.class_weights(n0, n1)["boosted"]
     data = train.select(
         S.vector_column("features").alias("_vec"), F.col(LABEL).cast("double").alias("_y"),
         S.weight_column(LABEL, weights).alias("_w"),
-    )
-    gbt = GBTClassifier(
-        featuresCol="_vec", labelCol="_y", weightCol="_w", maxIter=s.boost_rounds, maxDepth=s.boost_depth,
-        stepSize=s.boost_rate, subsamplingRate=s.boost_row_fraction,
-        featureSubsetStrategy=s.boost_feature_fraction, seed=s.seed,
-    )
-    model = gbt.fit(data)
-    fit = BoostedFit(model, weights, [float(w) for w in model.treeWeights])
-    curve_df = fit.staged_auc(validation.select(LABEL, "features"))
-    full_curve = sorted((int(r["round"]), r["validation_auc"]) for r in curve_df.collect())
-    fit.curve, fit.best_round = choose_rounds(full_curve, s.patience)
-    return fit
+    ).persist()
+    val = validation.select(LABEL, "features").persist()
+    rounds = min(s.boost_rounds, max(2 * s.patience, 1))
+    try:
+        while True:
+            model = _fit_gbt(data, rounds, s)
+            fit = BoostedFit(model, weights, [float(w) for w in model.treeWeights])
+            full_curve = sorted((int(r["round"]), r["validation_auc"]) for r in fit.staged_auc(val).collect())
+            fit.curve, fit.best_round, fired = choose_rounds(full_curve, s.patience)
+            if fired or rounds >= s.boost_rounds:
+                return fit
+            rounds = min(s.boost_rounds, rounds * 2)
+    finally:
+        data.unpersist()
+        val.unpersist()
 
 
 def importances(fit: BoostedFit, names: list[str]) -> list[tuple[str, float]]:

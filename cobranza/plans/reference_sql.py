@@ -214,7 +214,7 @@ _METRICS = (
     f"{_div('2.0 * precision * recall', 'precision + recall')} AS f1 FROM metrics)"
 )
 
-_GRID = ", ".join(f"(0.1 + 0.05 * {i})" for i in range(16))
+_GRID = ", ".join(f"(CAST(0.1 AS DOUBLE) + CAST(0.05 AS DOUBLE) * {i})" for i in range(16))
 
 
 def _long_text(cols: list[str], extra: str = "") -> str:
