@@ -265,7 +265,7 @@ def train_boosted(train: DataFrame, validation: DataFrame, s: Settings) -> Boost
 
     With a fixed seed, a fit of r rounds equals the first r trees of any
     longer fit, so the model is fitted in growing chunks (2 x patience
-    rounds, doubling) and stops as soon as the patience rule has fired within
+    rounds first, then past the best round by 2 x patience) and stops as soon as the patience rule has fired within
     the fitted rounds, or at the round cap.  The chosen model is the same as
     fitting the cap at once.
     """
@@ -285,7 +285,9 @@ def train_boosted(train: DataFrame, validation: DataFrame, s: Settings) -> Boost
             fit.curve, fit.best_round, fired = choose_rounds(full_curve, s.patience)
             if fired or rounds >= s.boost_rounds:
                 return fit
-            rounds = min(s.boost_rounds, rounds * 2)
+            # The rule can fire no earlier than best + patience; fit a little
+            # beyond that, and at least half again as many rounds.
+            rounds = min(s.boost_rounds, max(fit.best_round + 2 * s.patience, (3 * rounds) // 2))
     finally:
         data.unpersist()
         val.unpersist()

@@ -243,6 +243,11 @@ def _r(a: str, b: str) -> str:
 REFERENCE_SQL: dict[str, str] = {
     "ingest_panel": f"{_PANEL}\nSELECT * FROM curated",
     "stream_ingest_panel": f"{_PANEL}\nSELECT * FROM curated",
+    "ingest_quarantine": (
+        f"SELECT * FROM (SELECT *, CASE WHEN {_MONTH.format(c='mes')} IS NULL THEN 'bad_month' "
+        "WHEN identificacion = 9999999999 THEN 'placeholder_id' END AS reason FROM cartera_mes) "
+        "WHERE reason IS NOT NULL"
+    ),
     "parse_month": (
         f"SELECT mes AS mes_raw, {_MONTH.format(c='mes')} AS mes, count(*) AS n_rows FROM cartera_mes GROUP BY mes"
     ),
