@@ -28,8 +28,10 @@ FILLED_HISTORY_COLUMNS = LAG_COLUMNS + TRAILING_COLUMNS
 
 
 def debtor_window(order: list[str | Column] | None = None) -> Window:
+    """Rows of a debtor in month order; rows without a month sort last."""
     order = order if order is not None else [PERIOD]
-    return Window.partitionBy(ENTITY).orderBy(*order)
+    cols = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+    return Window.partitionBy(ENTITY).orderBy(*cols)
 
 
 def lag_columns(w: Window) -> dict[str, Column]:
