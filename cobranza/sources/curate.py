@@ -6,12 +6,13 @@ with the latest ``fecha_carga`` wins per (debtor, month); exact repeats
 collapse.  Ties between distinct rows loaded at the same instant are broken by
 the remaining columns, so the result does not depend on input order.
 
-Plan shape: the quarantine filter on the id is pushed into the parquet scan;
-rows are hash-partitioned by debtor once, and the latest-row pick runs as a
-window with a partial ``WindowGroupLimit`` on each side of that exchange.  The
-history windows of the feature table are also partitioned by debtor, so they
-reuse the same exchange: curation plus all history features cost a single
-shuffle of the panel.
+Plan shape: the quarantine filter on the id is pushed into the parquet scan.
+The latest-row pick is a window over (debtor, month) with ``row_number() = 1``,
+which Spark plans with a partial ``WindowGroupLimit`` before the exchange:
+each task keeps one row per key before anything is shuffled, so even a key
+whose copies hold a third of the table sends at most one row per task.  The
+history windows of the feature table then shuffle the de-duplicated panel
+once more, by debtor.
 """
 
 from __future__ import annotations
@@ -43,24 +44,17 @@ def quarantined(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", quarantine_reason(raw)).where(F.col("reason").isNotNull())
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_desc: list[str], cluster_by: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_desc: list[str]) -> DataFrame:
     """Keep the first row per ``keys`` when ordered by ``order_desc`` descending.
 
-    Remaining columns break ties, so the pick is deterministic.  The data is
-    clustered by ``cluster_by`` (a prefix of ``keys``) so that later windows on
-    the same prefix need no further exchange.
+    Remaining columns break ties, so the pick is deterministic.
     """
     tie_break = [c for c in df.columns if c not in keys and c not in order_desc]
     w = Window.partitionBy(*keys).orderBy(
         *[F.col(c).desc_nulls_last() for c in order_desc],
         *[F.col(c).asc_nulls_first() for c in tie_break],
     )
-    return (
-        df.repartition(*cluster_by)
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def curate(raw: DataFrame) -> DataFrame:
@@ -69,4 +63,4 @@ def curate(raw: DataFrame) -> DataFrame:
     valid = valid.where(F.col(PERIOD).isNotNull())
     doubles = double_columns(valid)
     valid = valid.withColumns({c: nan_to_null(c) for c in doubles})
-    return latest_per_key(valid, [ENTITY, PERIOD], [LOADED_AT], [ENTITY])
+    return latest_per_key(valid, [ENTITY, PERIOD], [LOADED_AT])

@@ -72,3 +72,30 @@ def test_queries_survive_odd_tables(spark, data_dir):
     for q in [PQ.ingest_panel, PQ.build_features, PQ.new_month_features, PR.describe_numeric,
               PR.describe_categorical, PR.data_quality_by_load, PR.correlation_matrix]:
         assert q(spark, odd).count() >= 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dedupe_limits_rows_before_the_exchange(spark, small):
+    plan = _plan(PQ.ingest_panel(spark, small))
+    # A partial window-group limit sits below the only exchange.
+    assert plan.count("Exchange hashpartitioning") == 1
+    below = plan[plan.index("Exchange hashpartitioning"):]
+    assert "WindowGroupLimit" in below and "Partial" in below
+    assert "PushedFilters: [IsNotNull(identificacion), Not(EqualTo(identificacion,9999999999))" in plan
+
+
+def test_feature_table_shuffles_twice_at_most(spark, small):
+    plan = _plan(PQ.build_features(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_hot_key_copies_collapse(spark, small):
+    raw = read_raw_panel(spark, small)
+    one = raw.where("identificacion <> 9999999999").limit(1)
+    # 5000 made-up copies of one loaded row: a hot group of copies.
+    copies = one.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("_n")
+    hot = raw.unionByName(copies)
+    assert CU.curate(hot).count() == CU.curate(raw).count()
