@@ -1,9 +1,9 @@
 """The model's feature table, built from the curated panel.
 
 ``row_features`` holds every feature computed from a row alone;
-``build_features`` adds the debtor history and the calendar keys.  The
-whole table is one narrow projection, one exchange by debtor and one sort:
-see :mod:`cobranza.operators.history`.
+``build_features`` adds the debtor history and the calendar keys.  On top
+of the curated panel the whole table is one narrow projection, one exchange
+by debtor and one sort: see :mod:`cobranza.operators.history`.
 """
 
 from __future__ import annotations
@@ -112,19 +112,17 @@ def new_month_full_features(
 
     The labeled rows of debtors absent from the new month cannot influence any
     new row, so a left-semi join drops them first.  The semi join and the
-    history window are both partitioned by debtor, so they share one exchange.
+    history windows are both partitioned by debtor, so they share its exchange.
     New rows sort after the debtor's labeled rows of the same month, as if
     appended at the end.  New rows carry a null label, which only the current
     row's own label column sees.
     """
     new_rows = curated_new.withColumn("pago", F.lit(None).cast("int")).withColumn("_is_new", F.lit(1))
     new_keys = curated_new.select("identificacion").distinct()
-    history = (
-        curated_panel.join(new_keys, "identificacion", "left_semi")
-        .select(*curated_new.columns, "pago")
-        .withColumn("_is_new", F.lit(0))
-    )
-    both = history.unionByName(new_rows)
+    history = curated_panel.select(*curated_new.columns, "pago").withColumn("_is_new", F.lit(0))
+    # The semi join's output is partitioned by debtor, which the history
+    # windows reuse.
+    both = history.unionByName(new_rows).join(new_keys, "identificacion", "left_semi")
     df = H.add_history(row_features(both, as_of), order=["mes", "_is_new"])
     df = H.fill_history(df)
     return df.where(F.col("_is_new") == 1).drop("_is_new")
