@@ -285,3 +285,18 @@ def streak_payment_rate(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("pago").cast("bigint").alias("payers"))
         .withColumn("payment_rate", F.col("payers") / F.col("rows"))
     )
+
+
+def contact_effect_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rate of contacted and not contacted debtor-months per arrears stage.
+
+    Groups the curated panel by the arrears stage (bin_arrears) and the
+    this-month contact flag; null stages and null flags form their own groups.
+    The gap between the two rates within a stage is what a call campaign buys.
+    """
+    df = FE.row_features(curated_panel(spark, folder))
+    return (
+        df.groupBy("dias_mora_categoria", F.col("contacto_mes_actual").alias("contactado"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("pago").cast("bigint").alias("payers"))
+        .withColumn("payment_rate", F.col("payers") / F.col("rows"))
+    )

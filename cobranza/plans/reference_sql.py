@@ -374,6 +374,20 @@ REFERENCE_SQL: dict[str, str] = {
         "SELECT modelo, metric, threshold, value FROM (SELECT *, row_number() OVER (PARTITION BY modelo, metric "
         "ORDER BY value DESC, threshold ASC) AS k FROM v) WHERE k = 1"
     ),
+    "score_distribution_by_month": (
+        f"WITH {_DISTINCT_SCORES}, s AS (SELECT * FROM distinct_scores WHERE probabilidad_pago IS NOT NULL), "
+        "c AS (SELECT modelo, quantile_cont(probabilidad_pago, 0.9) AS cutoff FROM s GROUP BY modelo)\n"
+        "SELECT s.modelo, s.mes, count(*) AS rows, avg(probabilidad_pago) AS mean_score, "
+        "quantile_cont(probabilidad_pago, 0.1) AS p10, quantile_cont(probabilidad_pago, 0.5) AS p50, "
+        "quantile_cont(probabilidad_pago, 0.9) AS p90, "
+        "avg(CASE WHEN probabilidad_pago >= c.cutoff THEN 1.0 ELSE 0.0 END) AS share_above_cutoff, "
+        "avg(pago) AS payment_rate FROM s JOIN c USING (modelo) GROUP BY s.modelo, s.mes"
+    ),
+    "contact_effect_by_stage": (
+        f"{_ROWS}\nSELECT dias_mora_categoria, contacto_mes_actual AS contactado, count(*) AS rows, "
+        "CAST(sum(pago) AS BIGINT) AS payers, CAST(sum(pago) AS DOUBLE) / count(*) AS payment_rate "
+        "FROM rowf2 GROUP BY 1, 2"
+    ),
     # profiling
     "table_shape": None,
     "null_counts": (
