@@ -272,3 +272,22 @@ def run_propensity_job(spark: SparkSession, folder: str, out: str) -> MD.Pipelin
     (b0, b1), (a0, a1) = fit.oversampled.before, fit.oversampled.after
     write_table(_counts_table(spark, (b0, b1), (a0, a1)), os.path.join(out, "class_counts"))
     return fit
+
+
+def model_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models on the validation month: AUC and top-decile decision quality.
+
+    Each model's validation scores are cut at their own interpolated 90th
+    percentile; precision, recall, F1 and accuracy follow as in the test report.
+    """
+    fit = fitted(spark, folder)
+    val = fit.prepared.split("validation").select(*KEY, LABEL, "features")
+    both = fit.logistic.score(val).select(F.lit("logistic").alias("model"), LABEL, "probabilidad_pago").unionByName(
+        fit.boosted.score(val).select(F.lit("boosted").alias("model"), LABEL, "probabilidad_pago")
+    )
+    auc = exact_auc(both, ["model"], "probabilidad_pago", LABEL).select("model", "auc")
+    decided = M.at_cutoff(both, ["model"], "probabilidad_pago", fit.settings.top_quantile)
+    counts = M.confusion_counts(decided, ["model", "cutoff"], LABEL, F.col("predicted"))
+    return M.with_binary_metrics(counts).join(auc, "model").select(
+        "model", "n", "auc", "cutoff", "precision", "recall", "f1", "accuracy"
+    )

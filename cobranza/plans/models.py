@@ -185,7 +185,7 @@ def train_logistic(train: DataFrame, s: Settings) -> LogisticFit:
     lr = LogisticRegression(
         featuresCol="_vec", labelCol="_y", weightCol="_w", maxIter=s.logistic_max_iter,
         regParam=1.0 / total_weight, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-        tol=1e-9,
+        tol=1e-6,
     )
     return LogisticFit(lr.fit(data), means, scales, weights)
 

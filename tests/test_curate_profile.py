@@ -99,3 +99,13 @@ def test_hot_key_copies_collapse(spark, small):
     copies = one.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("_n")
     hot = raw.unionByName(copies)
     assert CU.curate(hot).count() == CU.curate(raw).count()
+
+
+def test_select_by_type(spark, small):
+    raw = read_raw_panel(spark, small)
+    assert P.columns_of_kind(raw, "datetime") == ["fecha_carga"]
+    assert "identificacion" in P.columns_of_kind(raw, "numeric")
+    assert P.select_by_type(raw, "text", ["mes"]).columns == [
+        "tipo_documento", "genero", "rango_edad_probable", "departamento", "banco", "antiguedad_deuda"]
+    with pytest.raises(ValueError):
+        P.columns_of_kind(raw, "blob")

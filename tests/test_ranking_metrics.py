@@ -98,3 +98,9 @@ def test_global_row_number_is_dense_and_ordered(spark):
     rows = global_row_number(df, [F.col("k").asc()], "rn").collect()
     assert sorted(r.rn for r in rows) == list(range(1, 5001))
     assert all(r.rn == r.k + 1 for r in rows)
+
+
+def test_best_threshold_rejects_unknown_metric(ten):
+    with pytest.raises(ValueError):
+        M.best_threshold(ten, ["modelo"], "s", "pago", "auc")
+    assert M.best_threshold(ten, ["modelo"], "s", "pago", "recall").count() == 1
