@@ -156,10 +156,6 @@ def _row_feature_query(spark: SparkSession, folder: str, cols: list[str]) -> Dat
     return FE.row_features(curated_panel(spark, folder)).select(*KEY, *cols)
 
 
-def debt_age_feature(spark: SparkSession, folder: str) -> DataFrame:
-    return _row_feature_query(spark, folder, ["antiguedad_deuda_dias"])
-
-
 def smoothed_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return _row_feature_query(spark, folder, ["ratio_mora_saldo"])
 

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cobranza.functions.columns import nan_to_null
-
 PANEL_SCHEMA = T.StructType(
     [
         T.StructField("identificacion", T.LongType()),
@@ -113,14 +111,6 @@ def double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
 
 
-def nan_as_null(df: DataFrame) -> DataFrame:
-    """Turn NaN into null in every floating column."""
-    cols = double_columns(df)
-    if not cols:
-        return df
-    return df.withColumns({c: nan_to_null(c) for c in cols})
-
-
 def distinct_scores(scores: DataFrame) -> DataFrame:
     """Exported scores with exact repeated rows counted once."""
     return scores.dropDuplicates()
