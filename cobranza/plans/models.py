@@ -264,10 +264,9 @@ def train_boosted(train: DataFrame, validation: DataFrame, s: Settings) -> Boost
     """Boosted trees with rounds chosen by validation AUC and patience.
 
     With a fixed seed, a fit of r rounds equals the first r trees of any
-    longer fit, so the model is fitted in growing chunks (2 x patience
-    rounds first, then past the best round by 2 x patience) and stops as soon as the patience rule has fired within
-    the fitted rounds, or at the round cap.  The chosen model is the same as
-    fitting the cap at once.
+    longer fit, so the model is fitted in up to three growing chunks and
+    stops as soon as the patience rule has fired within the fitted rounds, or
+    at the round cap.  The chosen model is the same as fitting the cap at once.
     """
     n0, n1 = class_counts(train)
     weights = S.class_weights(n0, n1)["boosted"]
@@ -276,7 +275,7 @@ def train_boosted(train: DataFrame, validation: DataFrame, s: Settings) -> Boost
         S.weight_column(LABEL, weights).alias("_w"),
     ).persist()
     val = validation.select(LABEL, "features").persist()
-    rounds = min(s.boost_rounds, max(2 * s.patience, 1))
+    first = rounds = min(s.boost_rounds, max(2 * s.patience, 1))
     try:
         while True:
             model = _fit_gbt(data, rounds, s)
@@ -285,9 +284,13 @@ def train_boosted(train: DataFrame, validation: DataFrame, s: Settings) -> Boost
             fit.curve, fit.best_round, fired = choose_rounds(full_curve, s.patience)
             if fired or rounds >= s.boost_rounds:
                 return fit
-            # The rule can fire no earlier than best + patience; fit a little
-            # beyond that, and at least half again as many rounds.
-            rounds = min(s.boost_rounds, max(fit.best_round + 2 * s.patience, (3 * rounds) // 2))
+            # At most three fits: 2 x patience rounds, then past the best round
+            # by 2 x patience (at least 6 x patience), then the cap.  The work
+            # stays below 1.6 fits of the cap even when the AUC keeps rising.
+            if rounds == first:
+                rounds = min(s.boost_rounds, max(fit.best_round + 2 * s.patience, 6 * s.patience))
+            else:
+                rounds = s.boost_rounds
     finally:
         data.unpersist()
         val.unpersist()
