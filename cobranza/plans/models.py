@@ -285,10 +285,10 @@ def train_boosted(train: DataFrame, validation: DataFrame, s: Settings) -> Boost
             if fired or rounds >= s.boost_rounds:
                 return fit
             # At most three fits: 2 x patience rounds, then past the best round
-            # by 2 x patience (at least 6 x patience), then the cap.  The work
-            # stays below 1.6 fits of the cap even when the AUC keeps rising.
+            # by 3 x patience (at least 8 x patience), then the cap.  The work
+            # stays within 1.7 fits of the cap even when the AUC keeps rising.
             if rounds == first:
-                rounds = min(s.boost_rounds, max(fit.best_round + 2 * s.patience, 6 * s.patience))
+                rounds = min(s.boost_rounds, max(fit.best_round + 3 * s.patience, 8 * s.patience))
             else:
                 rounds = s.boost_rounds
     finally:
