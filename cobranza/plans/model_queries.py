@@ -291,3 +291,14 @@ def model_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return M.with_binary_metrics(counts).join(auc, "model").select(
         "model", "n", "auc", "cutoff", "precision", "recall", "f1", "accuracy"
     )
+
+
+def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The encoded model matrix: key, split, label and the numeric feature array.
+
+    Ids, month keys, the label and datetime columns are left out; text
+    attributes are one-hot or target encoded with train-only statistics;
+    every remaining value is a double, with failures and nulls as 0.
+    """
+    prepared = MD.prepare(feature_table(spark, folder), END_TO_END)
+    return prepared.matrix.select(*KEY, "split", LABEL, "features")
