@@ -36,6 +36,7 @@ _FITS: dict[tuple, MD.PipelineResult] = {}
 
 
 def fitted(spark: SparkSession, folder: str, settings: MD.Settings = END_TO_END) -> MD.PipelineResult:
+    """The fitted pipeline for this session, folder and settings (fitted once)."""
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), repr(settings))
     if key not in _FITS:
         _FITS[key] = MD.fit_pipeline(feature_table(spark, folder), settings)
@@ -161,6 +162,7 @@ def standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-model, per-class row weights from the oversampled class counts."""
     counts = {(r["stage"], r["pago"]): r["rows"] for r in class_counts(spark, folder).collect()}
     w = S.class_weights(counts.get(("after", 0), 0), counts.get(("after", 1), 0))
     rows = [(m, c, float(w[m][c])) for m in ["logistic", "boosted"] for c in [0, 1]]
@@ -186,12 +188,14 @@ def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation AUC per evaluated boosting round, with the chosen round marked."""
     fit = fitted(spark, folder)
     rows = [(r, a, 1 if r == fit.boosted.best_round else 0) for r, a in fit.boosted.curve]
     return spark.createDataFrame(rows, "round int, validation_auc double, best int")
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each feature in the trees used for scoring, ranked."""
     fit = fitted(spark, folder)
     ranked = sorted(MD.importances(fit.boosted, fit.prepared.feature_names), key=lambda t: (-t[1], t[0]))
     rows = [(n, v, i + 1) for i, (n, v) in enumerate(ranked)]
@@ -199,6 +203,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models' validation AUC and which one scores the test months."""
     fit = fitted(spark, folder)
     rows = [("logistic", fit.logistic_val_auc, 0), ("boosted", fit.boosted_val_auc, 1)]
     return spark.createDataFrame(rows, "model string, validation_auc double, used int")
@@ -219,6 +224,7 @@ def propensity_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_test_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC and rows per test month of the end-to-end scores."""
     scores = propensity_end_to_end(spark, folder)
     auc = exact_auc(scores, ["mes"], "probabilidad_pago", LABEL).where(F.col("auc").isNotNull())
     return auc.select(

@@ -25,10 +25,12 @@ VAL_END = 202510
 
 
 def curated_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated panel of the labeled loads under ``folder``."""
     return CU.curate(read_raw_panel(spark, folder))
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table of the curated panel under ``folder``."""
     return FE.build_features(curated_panel(spark, folder))
 
 
@@ -80,6 +82,7 @@ def order_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw gender text, its code (M, F or sin_info) and its row count."""
     raw = read_raw_panel(spark, folder)
     return (
         raw.groupBy(F.col("genero").alias("genero_raw"))
@@ -89,6 +92,7 @@ def normalize_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def debt_age_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw debt start text, the date it denotes and its age in days at the as-of date."""
     raw = read_raw_panel(spark, folder)
     distinct = raw.select(F.col("antiguedad_deuda").alias("antiguedad_deuda_raw")).distinct()
     parsed = C.parse_debt_date("antiguedad_deuda_raw")
@@ -100,11 +104,13 @@ def debt_age_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows with missing text attributes set to sin_info; other text kept exactly."""
     cur = curated_panel(spark, folder)
     return cur.select(*KEY, *[C.fill_unknown(c).alias(c) for c in FE.FILLED_TEXT_COLUMNS])
 
 
 def missing_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Flags for an unknown months-since-payment and an unknown or unreadable debt start date."""
     cur = curated_panel(spark, folder)
     return cur.select(
         *KEY,
@@ -114,6 +120,7 @@ def missing_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+    """Months since the last payment, with -1 where it is unknown."""
     cur = curated_panel(spark, folder)
     return cur.select(
         *KEY, F.coalesce(F.col("meses_desde_ultimo_pago"), F.lit(-1.0)).alias("meses_desde_ultimo_pago")
@@ -133,6 +140,7 @@ def cast_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_kind(dtype: T.DataType) -> str | None:
+    """text, datetime or numeric for a Spark type; None for anything else."""
     if isinstance(dtype, T.StringType):
         return "text"
     if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
@@ -157,42 +165,52 @@ def _row_feature_query(spark: SparkSession, folder: str, cols: list[str]) -> Dat
 
 
 def smoothed_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Days in arrears over balance + 1, null instead of infinite."""
     return _row_feature_query(spark, folder, ["ratio_mora_saldo"])
 
 
 def contact_total(spark: SparkSession, folder: str) -> DataFrame:
+    """The three contact indicators added up; null if any is null."""
     return _row_feature_query(spark, folder, ["contacto_total"])
 
 
 def recent_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """1 if the debtor paid last month or has an earlier payment."""
     return _row_feature_query(spark, folder, ["pago_reciente"])
 
 
 def balance_x_arrears(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance times days in arrears."""
     return _row_feature_query(spark, folder, ["saldo_x_mora"])
 
 
 def bin_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The balance band of each curated row."""
     return _row_feature_query(spark, folder, ["saldo_capital_rango"])
 
 
 def bin_arrears(spark: SparkSession, folder: str) -> DataFrame:
+    """The collection stage of each curated row."""
     return _row_feature_query(spark, folder, ["dias_mora_categoria"])
 
 
 def bin_debt_age(spark: SparkSession, folder: str) -> DataFrame:
+    """The debt-age band of each curated row."""
     return _row_feature_query(spark, folder, ["antiguedad_deuda_rango"])
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Month of year and quarter of each curated row."""
     return _row_feature_query(spark, folder, ["mes_numero", "trimestre"])
 
 
 def season_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """High-collection-month and year-end flags of each curated row."""
     return _row_feature_query(spark, folder, ["es_mes_alto", "es_fin_anio"])
 
 
 def period_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The yyyyMM key of each curated row, as number and text."""
     return _row_feature_query(spark, folder, ["mes_int", "mes_str"])
 
 
@@ -205,34 +223,42 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """Label, balance and arrears one to three rows back, and last row's contact total."""
     return _history(spark, folder).select(*KEY, *H.LAG_COLUMNS)
 
 
 def trailing_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean balance and arrears over the previous three rows."""
     return _history(spark, folder).select(*KEY, *H.TRAILING_COLUMNS)
 
 
 def prior_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments in all earlier rows of the debtor."""
     return _history(spark, folder).select(*KEY, "total_pagos_historicos")
 
 
 def arrears_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in balance and arrears since the previous row, and whether arrears fell."""
     return _history(spark, folder).select(*KEY, "cambio_saldo", "cambio_mora", "mejora_mora")
 
 
 def tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Position of the row among its debtor's rows, and whether it is the first."""
     return _history(spark, folder).select(*KEY, "meses_en_cartera", "es_cliente_nuevo")
 
 
 def prior_success_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed share of earlier rows with a payment."""
     return _history(spark, folder).select(*KEY, "ratio_pagos_exitosos")
 
 
 def nonpayment_streak(spark: SparkSession, folder: str) -> DataFrame:
+    """Current run of rows whose previous label was not a payment."""
     return _history(spark, folder).select(*KEY, "meses_sin_pagar_consecutivos")
 
 
 def fill_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve lag and trailing-mean columns with missing history as 0."""
     return H.fill_history(_history(spark, folder)).select(*KEY, *H.FILLED_HISTORY_COLUMNS)
 
 
@@ -251,6 +277,7 @@ def new_month_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_label(period: "F.Column", train_end: int = TRAIN_END, val_end: int = VAL_END) -> "F.Column":
+    """train, validation or test for a yyyyMM period."""
     return (
         F.when(period <= F.lit(train_end), F.lit("train"))
         .when(period <= F.lit(val_end), F.lit("validation"))
@@ -259,11 +286,13 @@ def split_label(period: "F.Column", train_end: int = TRAIN_END, val_end: int = V
 
 
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The split of each curated row by its month."""
     cur = curated_panel(spark, folder)
     return cur.select(*KEY, split_label(C.period_int("mes")).alias("split"))
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, payers and payment rate of each split."""
     cur = curated_panel(spark, folder)
     return (
         cur.groupBy(split_label(C.period_int("mes")).alias("split"))

@@ -24,34 +24,39 @@ FLAG_LIKE = [
     "contacto_ultimos_6meses", "duracion_llamadas_ultimos_6meses", "pago",
 ]
 
-# Columns of every stored text attribute that keeps all of its values in the
-# frequency report.
+# Text columns whose every value appears in the frequency report.
 FULL_VALUE_COUNTS = ["genero"]
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, columns and each column's type of the raw panel."""
     return P.table_shape(read_raw_panel(spark, folder))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values (NaN included) per column, most first."""
     return P.null_counts(read_raw_panel(spark, folder))
 
 
 def duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows minus distinct values per column, most first."""
     return P.duplicate_counts(read_raw_panel(spark, folder))
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of each numeric column."""
     raw = read_raw_panel(spark, folder)
     return P.describe_numeric(raw, P.numeric_columns(raw))
 
 
 def describe_categorical(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null count, distinct count and commonest value of each text column."""
     raw = read_raw_panel(spark, folder)
     return P.describe_categorical(raw, P.text_columns(raw))
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight commonest values of each text column (every gender spelling)."""
     raw = read_raw_panel(spark, folder)
     return P.value_counts(raw, P.text_columns(raw), 8, FULL_VALUE_COUNTS).select(
         "column_name", "value", "n", "rank"
@@ -59,6 +64,7 @@ def value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Interquartile fences and values outside them for each continuous numeric column."""
     raw = read_raw_panel(spark, folder)
     return P.iqr_outliers(raw, P.numeric_columns(raw, FLAG_LIKE))
 
@@ -76,16 +82,19 @@ def rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of numeric columns."""
     raw = read_raw_panel(spark, folder)
     return P.correlation_pairs(raw, P.numeric_columns(raw, [ENTITY]))
 
 
 def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each numeric column's correlation with the label, strongest first."""
     raw = read_raw_panel(spark, folder)
     return P.target_correlation(raw, P.numeric_columns(raw, [ENTITY, LABEL]), LABEL)
 
 
 def rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and payment rate per value of every text column, best first."""
     raw = read_raw_panel(spark, folder)
     return P.rate_by_category(raw, P.text_columns(raw), LABEL).select(
         "column_name", "value", "rows", "payment_rate", "rank"
@@ -110,6 +119,7 @@ def preview(spark: SparkSession, folder: str, head: int = 10, tail: int = 5) ->
 
 
 def approx_describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count, min and max; approximate quartiles and distinct counts."""
     raw = read_raw_panel(spark, folder)
     return P.approx_describe_numeric(raw, P.numeric_columns(raw))
 
@@ -127,7 +137,6 @@ def approx_distinct_debtors(spark: SparkSession, folder: str, rsd: float = 0.005
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.approx_count_distinct(ENTITY, rsd).alias("debtors"),
-            F.grouping("mes").alias("_g"),
         )
         .select("mes", "rows", "debtors")
     )
