@@ -80,3 +80,17 @@ def test_propensity_job_outputs_and_invariants(spark, small):
     assert test.where("prediccion = 1").count() >= 1 and cut
     comparison = {r.model: r for r in MQ.model_comparison(spark, small).collect()}
     assert comparison["boosted"].used == 1 and comparison["logistic"].used == 0
+
+
+def test_score_new_month_ranks_every_curated_row(spark, small):
+    from cobranza.plans import features as FE
+    from cobranza.sources.panel import read_raw_new_month
+
+    ranked = MQ.score_new_month(spark, small).collect()
+    curated = FE.curate_new_month(read_raw_new_month(spark, small)).count()
+    assert len(ranked) == curated
+    assert sorted(r["rank"] for r in ranked) == list(range(1, curated + 1))
+    ordered = sorted(ranked, key=lambda r: r["rank"])
+    keys = [(-r.probabilidad_pago, r.identificacion) for r in ordered]
+    assert keys == sorted(keys)
+    assert all(0.0 <= r.probabilidad_pago <= 1.0 for r in ranked)
