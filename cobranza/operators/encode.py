@@ -10,7 +10,7 @@
   by value; Spark's adaptive execution broadcasts it when its measured size
   is under the broadcast threshold and shuffles otherwise.
 
-Only level lists and the prior reach the driver.
+Only level lists and the prior reach the Spark driver.
 """
 
 from __future__ import annotations
