@@ -137,3 +137,15 @@ def test_one_hot_uses_train_levels(spark):
     row = enc.transform(test).first()
     assert row.genero_M == 1 and row.genero_sin_info == 0
     assert row["rango_edad_probable_36-45"] == 0  # null is all zeros
+
+
+def test_same_seed_gives_same_scores(spark, small):
+    s = MD.Settings(boost_rounds=6, patience=3)
+    runs = []
+    for _ in range(2):
+        fit = MD.fit_pipeline(feature_table(spark, small), s)
+        test = fit.prepared.split("test").select("identificacion", "mes", "pago", "features")
+        scored = fit.boosted.score(test).select("identificacion", "mes", "probabilidad_pago")
+        runs.append(sorted(tuple(r) for r in scored.collect()))
+        assert fit.oversampled.after[1] >= fit.oversampled.before[1]
+    assert runs[0] == runs[1] and len(runs[0]) > 0
