@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobranza.llm import piece_encoding, quality, token_counts
+from cobranza.llm import main_text, piece_encoding, quality, simhash, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
     counted = token_counts.count_tokens(_table(spark, folder, "documents"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract(_table(spark, folder, "pages"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies that it belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, radius=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
