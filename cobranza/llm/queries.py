@@ -11,7 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobranza.llm import main_text, piece_encoding, quality, simhash, token_counts
+from cobranza.llm import languages, main_text, piece_encoding, quality, simhash, token_counts, url_rules
+from cobranza.llm.url_rules import Rule
+
+SITE_RULES = [
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +68,18 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies that it belongs to."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, radius=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learned from the labelled three quarters that are not held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = _table(spark, folder, "documents")
+    model = languages.learn(docs.where(~held_out))
+    found = languages.main_language(languages.label_spans(docs, model))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed by the site rules, following redirects and canonical links."""
+    pages = _table(spark, folder, "pages")
+    return url_rules.judge(pages, url_rules.alias_links(pages), SITE_RULES)
