@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobranza.llm import languages, main_text, piece_encoding, quality, simhash, token_counts, url_rules
+from cobranza.llm import languages, line_dedup, main_text, piece_encoding, quality, simhash, token_counts, url_rules
 from cobranza.llm.url_rules import Rule
 
 SITE_RULES = [
@@ -83,3 +83,9 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed by the site rules, following redirects and canonical links."""
     pages = _table(spark, folder, "pages")
     return url_rules.judge(pages, url_rules.alias_links(pages), SITE_RULES)
+
+
+def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, across the corpus."""
+    found = line_dedup.dedup_lines(_table(spark, folder, "documents"))
+    return found.select(F.col("doc.doc_id").alias("doc_id"), "text", "n_lines", "n_removed")
