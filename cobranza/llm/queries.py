@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobranza.llm import languages, line_dedup, main_text, piece_encoding, quality, simhash, token_counts, url_rules
+from cobranza.llm import (
+    decontaminate,
+    languages,
+    line_dedup,
+    main_text,
+    piece_encoding,
+    pseudo_likelihood,
+    quality,
+    simhash,
+    token_counts,
+    url_rules,
+)
 from cobranza.llm.url_rules import Rule
 
 SITE_RULES = [
@@ -89,3 +100,14 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, across the corpus."""
     found = line_dedup.dedup_lines(_table(spark, folder, "documents"))
     return found.select(F.col("doc.doc_id").alias("doc_id"), "text", "n_lines", "n_removed")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its number of edits."""
+    return decontaminate.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a model trained on all of them."""
+    docs = _table(spark, folder, "documents")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.learn(docs))
