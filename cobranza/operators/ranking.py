@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cobranza.session import checkpoint_root
+
 # Accuracy handed to percentile_approx when bracketing exact quantiles; the
 # bracket spans 3 / ACCURACY of the group's rows on each side of the target.
 BRACKET_ACCURACY = 10_000
@@ -31,14 +33,41 @@ BRACKET_MARGIN = 3.0 / BRACKET_ACCURACY
 AUC_BUCKETS = 4096
 
 
+# Statistics rows up to which they are broadcast to the table that they describe.
+BROADCAST_ROWS = 100_000
+# Parts that a key's rows are dealt into when there are more statistics than that.
+SALTS = 32
+
+
+def attach(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of a large table with a few statistics rows per key.
+
+    The keys may be as few as one, so the table is never shuffled by them
+    alone: the statistics are counted and broadcast if there are few, else
+    repeated for every part of a key's rows.
+    """
+    checkpoint_root(df.sparkSession)
+    stats = stats.checkpoint(eager=True)
+    if stats.count() <= BROADCAST_ROWS:
+        return df.join(F.broadcast(stats), keys)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(SALTS)))
+    salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint")))
+    return salted.join(stats.withColumn("_salt", salts), [*keys, "_salt"]).drop("_salt")
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
     Ties get distinct consecutive numbers in an unspecified order.
+
+    The sorted rows are written to the checkpoint folder once: counts and
+    numbers must come from the same partitions, and a second sort could cut
+    the range elsewhere.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
-    )
+    ).checkpoint(eager=True)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -85,7 +114,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float
         "_k", F.floor("_pos").cast("bigint")
     )
     # Check each bracket holds the ranks k and k + 1 (0-based); else widen.
-    joined = vals.join(stats, groups)
+    joined = attach(vals, stats, groups)
     check = joined.groupBy(*groups, "_qi").agg(
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
@@ -100,7 +129,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float
         F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
     inside = (
-        vals.join(stats, groups)
+        attach(vals, stats, groups)
         .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
         .groupBy(*groups, "_qi", "_v", "_k", "_pos", "_below")
         .agg(F.count(F.lit(1)).alias("_c"))

@@ -1,9 +1,8 @@
 """Named queries of the modelling stages and the end-to-end propensity job.
 
-Fitting is the expensive part, so the fitted pipeline of a (session, folder,
-settings) triple is kept for the life of the session and shared by the
-queries that report on it (validation scores, rounds, importances, test
-scores).  Nothing about a fit depends on which query asked first.
+Fitting is the expensive part, so a fitted pipeline is kept for the life of the
+session and shared by the queries that report on it (validation scores, rounds,
+importances, test scores).  It is fitted again when the panel's files change.
 """
 
 from __future__ import annotations
@@ -21,24 +20,36 @@ from cobranza.operators.ranking import exact_auc, global_row_number
 from cobranza.plans import features as FE
 from cobranza.plans import models as MD
 from cobranza.plans.panel_queries import curated_panel, feature_table
-from cobranza.sources.panel import read_raw_new_month
+from cobranza.sources.panel import PANEL_TABLE, read_raw_new_month, table_path
 from cobranza.sources.sinks import write_ranked_csv, write_table
 
 KEY = ["identificacion", "mes"]
 LABEL = "pago"
 
 # Settings of the end-to-end job, and of scoring the new month, which trains
-# through the last labeled month and validates on it.
+# on all labeled months with the rounds that the end-to-end job has chosen.
 END_TO_END = MD.Settings()
-NEW_MONTH = MD.Settings(train_end=202511, val_end=202512)
+NEW_MONTH = MD.Settings(train_end=202512, val_end=202512)
 
 _FITS: dict[tuple, MD.PipelineResult] = {}
 
 
-def fitted(spark: SparkSession, folder: str, settings: MD.Settings = END_TO_END) -> MD.PipelineResult:
-    """The fitted pipeline for this session, folder and settings (fitted once)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), repr(settings))
-    if key not in _FITS:
+def _version(spark: SparkSession, folder: str) -> tuple:
+    """What changes when the panel's files do: their number and a digest of paths, sizes and times."""
+    files = spark.read.parquet(table_path(folder, PANEL_TABLE)).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("h")
+    )
+    return tuple(files.distinct().agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first())
+
+
+def _key(spark: SparkSession, folder: str, settings: MD.Settings) -> tuple:
+    return (spark.sparkContext.applicationId, folder, _version(spark, folder), repr(settings))
+
+
+def fitted(spark: SparkSession, folder: str, settings: MD.Settings = END_TO_END, fresh: bool = False) -> MD.PipelineResult:
+    """The fitted pipeline for this session, panel and settings; ``fresh`` fits it again in any case."""
+    key = _key(spark, folder, settings)
+    if fresh or key not in _FITS:
         _FITS[key] = MD.fit_pipeline(feature_table(spark, folder), settings)
     return _FITS[key]
 
@@ -234,11 +245,12 @@ def monthly_test_stability(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_new_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the unlabeled month's debtors by boosted propensity to pay."""
-    fit = fitted(spark, folder, NEW_MONTH)
+    rounds = fitted(spark, folder).boosted.best_round
+    fit = MD.fit_final(feature_table(spark, folder), NEW_MONTH, rounds)
     panel = curated_panel(spark, folder)
     new = FE.curate_new_month(read_raw_new_month(spark, folder))
     feats = FE.new_month_full_features(panel, new).drop(LABEL)
-    matrix = fit.prepared.encoders.transform(feats)
+    matrix = fit.encoders.transform(feats)
     scored = fit.boosted.score(matrix).select(*KEY, "probabilidad_pago")
     return global_row_number(
         scored, [F.col("probabilidad_pago").desc(), F.col("identificacion").asc()], "rank"
@@ -255,7 +267,7 @@ def run_propensity_job(spark: SparkSession, folder: str, out: str) -> MD.Pipelin
     ``monthly_auc``, ``feature_importance``, ``model_comparison`` and
     ``class_counts`` (parquet).  Every write replaces its target.
     """
-    fit = fitted(spark, folder)
+    fit = fitted(spark, folder, fresh=True)
     scores = test_scores(fit).checkpoint(eager=True)
     write_ranked_csv(scores, os.path.join(out, "scores"),
                      [F.col("probabilidad_pago").desc(), F.col("identificacion").asc(), F.col("mes").asc()])

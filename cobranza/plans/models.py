@@ -148,8 +148,7 @@ def oversample(train: DataFrame, s: Settings) -> Oversampled:
     else:
         rows = original
     rows = rows.checkpoint(eager=True)
-    after = (n0, n1 + n_new) if minority_label == 1 else (n0 + n_new, n1)
-    return Oversampled(rows, (n0, n1), after)
+    return Oversampled(rows, (n0, n1), class_counts(rows))
 
 
 @dataclass
@@ -296,6 +295,17 @@ def train_boosted(train: DataFrame, validation: DataFrame, s: Settings) -> Boost
         val.unpersist()
 
 
+def train_boosted_rounds(train: DataFrame, rounds: int, s: Settings) -> BoostedFit:
+    """Boosted trees with a number of rounds that was chosen before."""
+    weights = S.class_weights(*class_counts(train))["boosted"]
+    data = train.select(
+        S.vector_column("features").alias("_vec"), F.col(LABEL).cast("double").alias("_y"),
+        S.weight_column(LABEL, weights).alias("_w"),
+    )
+    model = _fit_gbt(data, rounds, s)
+    return BoostedFit(model, weights, [float(w) for w in model.treeWeights], best_round=rounds)
+
+
 def importances(fit: BoostedFit, names: list[str]) -> list[tuple[str, float]]:
     """Normalised importances of the trees used for scoring."""
     total = [0.0] * len(names)
@@ -334,3 +344,16 @@ def fit_pipeline(feature_table: DataFrame, s: Settings | None = None) -> Pipelin
     log_auc = auc_of(logistic.score(validation))
     boost_auc = auc_of(boosted.score(validation))
     return PipelineResult(prepared, over, logistic, boosted, log_auc, boost_auc, s)
+
+
+@dataclass
+class FinalModel:
+    encoders: Encoders
+    boosted: BoostedFit
+
+
+def fit_final(feature_table: DataFrame, s: Settings, rounds: int) -> FinalModel:
+    """Encoders and boosted trees trained on every month up to ``s.train_end``, without a validation month."""
+    prepared = prepare(feature_table, s)
+    train = prepared.split("train").select(LABEL, "features", "identificacion", "mes_int")
+    return FinalModel(prepared.encoders, train_boosted_rounds(oversample(train, s).rows, rounds, s))

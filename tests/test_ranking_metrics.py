@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cobranza.operators import ranking
 from cobranza.operators import metrics as M
 from cobranza.operators.ranking import binned_auc, exact_auc, exact_quantiles, global_row_number
 
@@ -104,3 +105,29 @@ def test_best_threshold_rejects_unknown_metric(ten):
     with pytest.raises(ValueError):
         M.best_threshold(ten, ["modelo"], "s", "pago", "auc")
     assert M.best_threshold(ten, ["modelo"], "s", "pago", "recall").count() == 1
+
+
+def test_row_numbers_lose_nothing_over_many_partitions(spark, tmp_path):
+    n = 1_000_000
+    rows = spark.range(0, n, 1, 12).select(
+        F.xxhash64("id").alias("score"), "id", F.concat(F.lit("debtor "), F.col("id")).alias("name"), (F.col("id") % 7).alias("part")
+    )
+    path = str(tmp_path / "ranked")
+    global_row_number(rows, [F.col("score").desc()], "rank").write.parquet(path)
+    ranked = spark.read.parquet(path)
+    assert ranked.columns == ["score", "id", "name", "part", "rank"]
+    found = ranked.agg(F.count("id"), F.countDistinct("id"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(found) == (n, n, n, 1, n)
+    ends = ranked.select("rank", (F.floor((F.col("rank") - 1) / 1000)).alias("block"), "score").groupBy("block").agg(
+        F.min("score").alias("low"), F.max("score").alias("high")
+    ).orderBy("block").collect()
+    assert all(a["low"] > b["high"] for a, b in zip(ends, ends[1:]))
+
+
+def test_attach_gives_the_same_rows_when_statistics_are_too_many_to_broadcast(spark, monkeypatch):
+    rows = spark.range(1000).select("id", (F.col("id") % 3).alias("k"))
+    stats = spark.createDataFrame([(0, 10.0), (1, 20.0)], "k long, cutoff double")
+    few = sorted(map(tuple, ranking.attach(rows, stats, ["k"]).collect()))
+    monkeypatch.setattr(ranking, "BROADCAST_ROWS", 0)
+    assert sorted(map(tuple, ranking.attach(rows, stats, ["k"]).collect())) == few
+    assert len(few) == 667
