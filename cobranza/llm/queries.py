@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobranza.llm import (
+    credentials,
     decontaminate,
     languages,
     line_dedup,
@@ -111,3 +112,16 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a model trained on all of them."""
     docs = _table(spark, folder, "documents")
     return pseudo_likelihood.score(docs, pseudo_likelihood.learn(docs))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many show by themselves, and all spans with those that only their neighbours give away."""
+    found = credentials.find_secrets(_table(spark, folder, "documents"))
+    plain = ["assign", "access", "hex"]
+    of = lambda kinds: F.filter("spans", lambda s: s["kind"].isin([credentials.KINDS.index(k) for k in kinds]))
+    return found.select(
+        "doc_id",
+        *[F.size(of([k])).cast("bigint").alias(f"n_{k}") for k in plain],
+        F.sha2(credentials.listed(of(plain)), 256).alias("base_sha256"),
+        credentials.listed(F.col("spans")).alias("spans"),
+    )
