@@ -9,6 +9,7 @@ lives in :mod:`cobranza.operators.history`.
 from __future__ import annotations
 
 import datetime as _dt
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -115,6 +116,20 @@ def days_until(as_of: _dt.date | str, start: Column) -> Column:
     return F.when(days < 0, F.lit(0)).otherwise(days).cast("int")
 
 
+def _plain_letters() -> tuple[str, str]:
+    """Capital letters with diacritics and, in the same order, without; then the combining marks, which have no counterpart."""
+    letters = {chr(k): unicodedata.normalize("NFD", chr(k))[0] for k in range(0xC0, 0x1F00)}
+    changed = {c: plain for c, plain in letters.items() if c != plain and c.isupper() and plain.isascii()}
+    marks = "".join(map(chr, range(0x300, 0x370)))
+    return "".join(changed) + marks, "".join(changed.values())
+
+
+def plain_name(c: str | Column) -> Column:
+    """Text in capitals without outer white space and diacritics, so that spellings of a name agree; ``sin_info`` if none."""
+    name = F.translate(F.upper(F.regexp_replace(_col(c), _OUTER_BLANKS, "")), *_plain_letters())
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN))
+
+
 def fill_unknown(c: str | Column) -> Column:
     """Null text becomes ``sin_info``; any other text is kept exactly."""
     return F.coalesce(_col(c), F.lit(UNKNOWN))

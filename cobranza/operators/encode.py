@@ -6,9 +6,8 @@
   all zeros.
 * Target encoding: a value's payment rate blended with the training prior
   by ``s = 1 / (1 + exp(-(n - min_samples) / smoothing))``; unseen values get
-  the prior.  The per-value statistics are one small aggregate joined back
-  by value; Spark's adaptive execution broadcasts it when its measured size
-  is under the broadcast threshold and shuffles otherwise.
+  the prior.  The per-value statistics are counted and, if they are few,
+  broadcast, so that rows are not shuffled by values that many of them share.
 
 Only level lists and the prior reach the Spark driver.
 """
@@ -21,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobranza.functions import columns as C
+from cobranza.operators.ranking import BROADCAST_ROWS
+from cobranza.session import checkpoint_root
 
 # Columns encoded as dummies, with the declared level order of binned ones.
 ONE_HOT_TEXT = ["genero", "rango_edad_probable"]
@@ -33,6 +34,8 @@ ONE_HOT_BINNED = {
 TARGET_ENCODED = ["departamento", "banco", "tipo_documento"]
 MIN_SAMPLES = 20
 SMOOTHING = 10.0
+# Levels that a text column may have to be encoded as dummy columns.
+MOST_LEVELS = 200
 
 
 def dummy_name(column: str, level: str) -> str:
@@ -60,13 +63,20 @@ class OneHotEncoder:
 
 
 def observed_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each column (one pass for all)."""
+    """Sorted distinct non-null values of each column (one pass for all).
+
+    Raises ValueError for a column of more than ``MOST_LEVELS`` values, which
+    would become as many dummy columns.
+    """
     longf = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]))
     ).where(F.col("v").isNotNull()).distinct()
     found: dict[str, list[str]] = {c: [] for c in columns}
-    for row in longf.collect():
+    for row in longf.limit(MOST_LEVELS * len(columns) + 1).collect():
         found[row["c"]].append(row["v"])
+    for c, vs in found.items():
+        if len(vs) > MOST_LEVELS:
+            raise ValueError(f"column {c} has more than {MOST_LEVELS} levels; use target encoding for it")
     return {c: sorted(vs) for c, vs in found.items()}
 
 
@@ -94,6 +104,7 @@ class TargetEncoder:
 
 def fit_target_encoder(train: DataFrame, columns: list[str] = TARGET_ENCODED, label: str = "pago",
                        min_samples: float = MIN_SAMPLES, smoothing: float = SMOOTHING) -> TargetEncoder:
+    checkpoint_root(train.sparkSession)
     prior = train.agg(F.avg(label)).first()[0]
     prior = float(prior) if prior is not None else 0.0
     stats = {}
@@ -102,5 +113,6 @@ def fit_target_encoder(train: DataFrame, columns: list[str] = TARGET_ENCODED, la
             F.count(F.lit(1)).alias("_n"), F.avg(label).alias("_m")
         )
         s = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("_n") - F.lit(min_samples)) / F.lit(smoothing)))
-        stats[c] = agg.select("_value", (s * F.col("_m") + (F.lit(1.0) - s) * F.lit(prior)).alias("_enc"))
+        table = agg.select("_value", (s * F.col("_m") + (F.lit(1.0) - s) * F.lit(prior)).alias("_enc")).checkpoint()
+        stats[c] = F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
     return TargetEncoder(prior, stats, min_samples, smoothing)

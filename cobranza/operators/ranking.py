@@ -83,6 +83,24 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     return out.drop("_pid", "_mid", "_offset")
 
 
+def running_total(df: DataFrame, groups: list[str], order: str, sums: dict[str, str]) -> DataFrame:
+    """Add each of ``sums`` (new name: column), summed over the group's rows up to this one in ``order``.
+
+    The sorted rows are cut into ranges, which are summed one by one, so a
+    group with most of the rows is still shared by many tasks.  Group and
+    order columns must be unique together and the groups not null.
+    """
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*groups, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ranges = ordered.groupBy("_pid", *groups).agg(*[F.sum(c).alias(f"_in_{name}") for name, c in sums.items()])
+    # At most one row per range and group.
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.select("_pid", *groups, *[F.coalesce(F.sum(f"_in_{n}").over(earlier), F.lit(0)).alias(f"_before_{n}") for n in sums])
+    within = Window.partitionBy("_pid", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ordered.withColumns({n: F.sum(c).over(within) for n, c in sums.items()}).join(before, ["_pid", *groups])
+    return summed.withColumns({n: F.col(n) + F.col(f"_before_{n}") for n in sums}).drop("_pid", *[f"_before_{n}" for n in sums])
+
+
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float]) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group, exactly.
 

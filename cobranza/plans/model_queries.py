@@ -8,11 +8,12 @@ importances, test scores).  It is fitted again when the panel's files change.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobranza.functions.columns import period_str
+from cobranza.functions.columns import period_int, period_str
 from cobranza.operators import encode as E
 from cobranza.operators import metrics as M
 from cobranza.operators import scale as S
@@ -21,15 +22,14 @@ from cobranza.plans import features as FE
 from cobranza.plans import models as MD
 from cobranza.plans.panel_queries import curated_panel, feature_table
 from cobranza.sources.panel import PANEL_TABLE, read_raw_new_month, table_path
-from cobranza.sources.sinks import write_ranked_csv, write_table
+from cobranza.session import run_folder
+from cobranza.sources.sinks import write_ranked_csv, write_table, written
 
 KEY = ["identificacion", "mes"]
 LABEL = "pago"
 
-# Settings of the end-to-end job, and of scoring the new month, which trains
-# on all labeled months with the rounds that the end-to-end job has chosen.
+# Settings of the end-to-end job.
 END_TO_END = MD.Settings()
-NEW_MONTH = MD.Settings(train_end=202512, val_end=202512)
 
 _FITS: dict[tuple, MD.PipelineResult] = {}
 
@@ -71,7 +71,7 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 def target_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Region, creditor and document type as smoothed train payment rates."""
     cur = curated_panel(spark, folder)
-    from cobranza.functions.columns import fill_unknown, period_int
+    from cobranza.functions.columns import fill_unknown
 
     df = cur.select(
         *KEY, LABEL, *[fill_unknown(c).alias(c) for c in E.TARGET_ENCODED],
@@ -137,8 +137,6 @@ def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     The minority count after is floor(ratio x majority) when that is larger.
     """
     cur = curated_panel(spark, folder)
-    from cobranza.functions.columns import period_int
-
     train = cur.where(period_int("mes") <= F.lit(END_TO_END.train_end))
     counts = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"))
     target = F.floor(F.lit(END_TO_END.smote_ratio) * F.max("rows").over(_whole()))
@@ -234,6 +232,36 @@ def propensity_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return test_scores(fitted(spark, folder))
 
 
+def decision_report(validation: DataFrame, test: DataFrame, out: str, top_quantile: float) -> DataFrame:
+    """How two cut-offs decide on the test rows: the one tuned on validation rows, and the top decile of the scores.
+
+    Both tables have ``pago`` and ``probabilidad_pago``.  Writes ``report``
+    (per class), ``top_segment`` (its rows) and ``decisions``, which is returned.
+    """
+    score = "probabilidad_pago"
+    one = lambda df: df.withColumn("_g", F.lit(0))
+    tuned = M.best_threshold(one(validation), ["_g"], score, LABEL).select(F.lit("tuned").alias("regla"), F.col("threshold").alias("umbral"))
+    top = M.cutoffs(one(test), ["_g"], score, top_quantile).select(F.lit("top_decile").alias("regla"), F.col("cutoff").alias("umbral"))
+    # One row per rule.
+    rules = tuned.unionByName(top).checkpoint()
+    rows = test.join(F.broadcast(rules)).withColumn("predicted", (F.col(score) >= F.col("umbral")).cast("int"))
+    written(rows.where("regla = 'top_decile' and predicted = 1").drop("regla", "predicted"), os.path.join(out, "top_segment"))
+    counts = M.confusion_counts(rows, ["regla", "umbral"], LABEL, F.col("predicted")).checkpoint()
+    written(M.classification_report(counts, ["regla"]), os.path.join(out, "report"))
+    base = F.try_divide((F.col("tp") + F.col("fn")).cast("double"), F.col("n"))
+    found = M.with_binary_metrics(counts).withColumn("base_rate", base)
+    lift = F.try_divide(F.col("precision"), F.col("base_rate"))
+    columns = ["tp", "fp", "fn", "tn", "precision", "recall", "f1", "accuracy", "base_rate", lift.alias("lift")]
+    return written(found.select("regla", "umbral", F.col("n").alias("rows"), *columns), os.path.join(out, "decisions"))
+
+
+def heldout_decision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What the end-to-end model's decisions are worth in the test months, at a tuned cut-off and at the top decile."""
+    fit = fitted(spark, folder)
+    scored = {s: fit.boosted.score(fit.prepared.split(s)).select(*KEY, LABEL, "probabilidad_pago") for s in ("validation", "test")}
+    return decision_report(scored["validation"], scored["test"], run_folder(spark, "decisions"), fit.settings.top_quantile)
+
+
 def monthly_test_stability(spark: SparkSession, folder: str) -> DataFrame:
     """AUC and rows per test month of the end-to-end scores."""
     scores = propensity_end_to_end(spark, folder)
@@ -243,11 +271,21 @@ def monthly_test_stability(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def all_labeled(panel: DataFrame) -> MD.Settings:
+    """Settings that train on every month of the panel, the last one included."""
+    last = panel.agg(F.max(period_int("mes"))).first()[0]
+    return replace(END_TO_END, train_end=last, val_end=last)
+
+
 def score_new_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the unlabeled month's debtors by boosted propensity to pay."""
+    """Rank the unlabeled month's debtors by boosted propensity to pay.
+
+    The model is trained on all labeled months, with the number of rounds that
+    the end-to-end job has chosen.
+    """
     rounds = fitted(spark, folder).boosted.best_round
-    fit = MD.fit_final(feature_table(spark, folder), NEW_MONTH, rounds)
     panel = curated_panel(spark, folder)
+    fit = MD.fit_final(feature_table(spark, folder), all_labeled(panel), rounds)
     new = FE.curate_new_month(read_raw_new_month(spark, folder))
     feats = FE.new_month_full_features(panel, new).drop(LABEL)
     matrix = fit.encoders.transform(feats)

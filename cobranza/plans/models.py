@@ -16,7 +16,7 @@ to that round (probability ``1 / (1 + exp(-2 * margin))``).
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from cobranza.operators import encode as E
 from cobranza.operators import resample as R
 from cobranza.operators import scale as S
 from cobranza.operators.ranking import exact_auc
+from cobranza.operators.trees import Trees
 from cobranza.session import checkpoint_root
 
 KEY = ["identificacion", "mes"]
@@ -189,6 +190,10 @@ def train_logistic(train: DataFrame, s: Settings) -> LogisticFit:
     return LogisticFit(lr.fit(data), means, scales, weights)
 
 
+def _probability(margin: F.Column) -> F.Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
+
+
 @dataclass
 class BoostedFit:
     model: object
@@ -197,36 +202,21 @@ class BoostedFit:
     curve: list[tuple[int, float]] = field(default_factory=list)
     best_round: int = 0
 
-    def _tree_outputs(self, df: DataFrame, rounds: int) -> tuple[DataFrame, list[str]]:
-        data = df.withColumn("_vec", S.vector_column("features"))
-        names = []
-        for i, tree in enumerate(self.model.trees[:rounds]):
-            name = f"_t{i}"
-            tree = tree.copy().setFeaturesCol("_vec").setPredictionCol(name)
-            data = tree.transform(data)
-            names.append(name)
-        return data, names
+    @cached_property
+    def trees(self) -> Trees:
+        return Trees(self.model)
 
     def score(self, df: DataFrame, rounds: int | None = None) -> DataFrame:
         """Probability of payment using the first ``rounds`` trees (default: best)."""
         rounds = rounds or self.best_round or len(self.tree_weights)
-        data, names = self._tree_outputs(df, rounds)
-        margin = reduce(lambda a, b: a + b, [F.lit(self.tree_weights[i]) * F.col(n) for i, n in enumerate(names)])
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
-        return data.withColumn("probabilidad_pago", prob).drop("_vec", *names)
+        margin = F.try_element_at(self.trees.running_sums("features", rounds), F.lit(-1))
+        return df.withColumn("probabilidad_pago", _probability(margin))
 
     def staged_auc(self, df: DataFrame) -> DataFrame:
         """Validation AUC after each round: (round, validation_auc)."""
-        rounds = len(self.tree_weights)
-        data, names = self._tree_outputs(df, rounds)
-        contributions = F.array(*[F.lit(self.tree_weights[i]) * F.col(n) for i, n in enumerate(names)])
-        prefix = F.transform(
-            F.sequence(F.lit(1), F.lit(rounds)),
-            lambda r: F.aggregate(F.slice(contributions, 1, r), F.lit(0.0), lambda acc, x: acc + x),
-        )
-        staged = data.select(LABEL, F.posexplode(prefix).alias("_pos", "_margin")).select(
-            (F.col("_pos") + 1).alias("round"), LABEL,
-            (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("_margin")))).alias("_p"),
+        sums = self.trees.running_sums("features", len(self.tree_weights))
+        staged = df.select(LABEL, F.posexplode(sums).alias("_pos", "_margin")).select(
+            (F.col("_pos") + 1).alias("round"), LABEL, _probability(F.col("_margin")).alias("_p")
         )
         return exact_auc(staged, ["round"], "_p", LABEL).select("round", F.col("auc").alias("validation_auc"))
 
@@ -306,6 +296,12 @@ def train_boosted_rounds(train: DataFrame, rounds: int, s: Settings) -> BoostedF
     return BoostedFit(model, weights, [float(w) for w in model.treeWeights], best_round=rounds)
 
 
+def choose_boosted_rounds(feature_table: DataFrame, s: Settings) -> int:
+    """The best number of rounds for the validation month after ``s.train_end``."""
+    prepared = prepare(feature_table, s)
+    return train_boosted(oversample(prepared.split("train"), s).rows, prepared.split("validation"), s).best_round
+
+
 def importances(fit: BoostedFit, names: list[str]) -> list[tuple[str, float]]:
     """Normalised importances of the trees used for scoring."""
     total = [0.0] * len(names)

@@ -57,10 +57,13 @@ def latest_per_key(df: DataFrame, keys: list[str], order_desc: list[str]) -> Dat
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def curate(raw: DataFrame) -> DataFrame:
-    """The curated panel: valid rows, month as a date, NaN as null, latest load per key."""
+def usable(raw: DataFrame) -> DataFrame:
+    """Every raw row that is not quarantined, all loads included: month as a date, NaN as null."""
     valid = raw.where(F.col(ENTITY) != F.lit(PLACEHOLDER_ID)).withColumn(PERIOD, parse_month(PERIOD))
     valid = valid.where(F.col(PERIOD).isNotNull())
-    doubles = double_columns(valid)
-    valid = valid.withColumns({c: nan_to_null(c) for c in doubles})
-    return latest_per_key(valid, [ENTITY, PERIOD], [LOADED_AT])
+    return valid.withColumns({c: nan_to_null(c) for c in double_columns(valid)})
+
+
+def curate(raw: DataFrame) -> DataFrame:
+    """The curated panel: valid rows, month as a date, NaN as null, latest load per key."""
+    return latest_per_key(usable(raw), [ENTITY, PERIOD], [LOADED_AT])

@@ -121,12 +121,3 @@ def labeled_scores(scores: DataFrame) -> DataFrame:
     return distinct_scores(scores).where(
         F.col("pago").isNotNull() & F.col("probabilidad_pago").isNotNull()
     )
-
-
-def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The labeled panel from CSV files with a header, typed by the declared schema.
-
-    The schema is given, not inferred, so no extra pass over the files is
-    needed and every column has its declared type; unreadable values are null.
-    """
-    return spark.read.schema(PANEL_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(path)

@@ -12,7 +12,6 @@ from cobranza.plans import jobs as J
 from cobranza.plans import model_queries as MQ
 from cobranza.plans import panel_queries as PQ
 from cobranza.plans import score_queries as SQ
-from cobranza.sources.panel import read_panel_csv, read_raw_panel
 
 
 def test_ingest_rerun_replaces_output(spark, small):
@@ -46,19 +45,6 @@ def test_export_csv_reads_back_in_rank_order(spark, small):
     assert scores == sorted(scores, reverse=True)
 
 
-def test_panel_csv_round_trip(spark, small):
-    out = tempfile.mkdtemp(prefix="csv-")
-    raw = read_raw_panel(spark, small)
-    raw.write.mode("overwrite").option("header", True).option(
-        "timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(os.path.join(out, "panel"))
-    back = read_panel_csv(spark, os.path.join(out, "panel"))
-    assert back.schema == raw.schema
-    assert back.count() == raw.count()
-    key = ["identificacion", "mes", "fecha_carga"]
-    assert back.select(*key).exceptAll(raw.select(*key)).count() == 0
-
-
 def test_propensity_job_outputs_and_invariants(spark, small):
     out = tempfile.mkdtemp(prefix="job-")
     fit = MQ.run_propensity_job(spark, small, out)

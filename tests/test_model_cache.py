@@ -20,5 +20,7 @@ def test_a_replaced_panel_is_fitted_again(spark, small, tmp_path, monkeypatch):
     assert MQ.fitted(spark, str(tmp_path), fresh=True) == 3
 
 
-def test_new_month_trains_on_every_labeled_month():
-    assert MQ.NEW_MONTH.train_end == 202512
+def test_new_month_trains_on_every_labeled_month(spark):
+    months = spark.sql("select date'2025-12-01' as mes union all select date'2026-01-01'")
+    settings = MQ.all_labeled(months)
+    assert (settings.train_end, settings.val_end) == (202601, 202601)
