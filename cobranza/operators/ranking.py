@@ -205,7 +205,12 @@ def exact_auc(df: DataFrame, groups: list[str], score: str | Column, label: str)
     """
     if not groups:
         return exact_auc(df.withColumn("_all", F.lit(0)), ["_all"], score, label).drop("_all")
-    counts = score_counts(df, groups, score, label).withColumn(
+    return auc_from_counts(score_counts(df, groups, score, label), groups)
+
+
+def auc_from_counts(counts: DataFrame, groups: list[str]) -> DataFrame:
+    """The same from the class counts of every score, see ``score_counts``."""
+    counts = counts.withColumn(
         "_b", F.floor(F.least(F.greatest(F.col("_s"), F.lit(0.0)), F.lit(1.0)) * AUC_BUCKETS).cast("int")
     )
     per_bucket = counts.groupBy(*groups, "_b").agg(F.sum("_neg").alias("_bneg"))
