@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 # Runs of letters; longer ones, as in scripts without spaces, are scored in stretches.
 WORD_LETTERS = 16
-WORDS = re.compile(r"[^\W\d_²³¹¼½¾]{1,%d}" % WORD_LETTERS).findall
+# Signs such as fractions and circled or Roman numbers, which patterns take for word characters.
+NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(r"[^\W\d_%s]{1,%d}" % (NUMBERS, WORD_LETTERS)).findall
 # First code points of the stretches that belong to one script or a few related ones.
 SCRIPTS = [
     0x0000,  # Latin
@@ -85,6 +87,7 @@ def learn(labelled: DataFrame) -> Model:
     """Learn from all rows with a non-null ``lang``.
 
     What reaches the Spark driver is a count per language, script and slot.
+    Without labelled rows the model has no languages and labels no spans.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +159,7 @@ def label_spans(docs: DataFrame, model: Model) -> DataFrame:
             order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
             lengths = np.array([len(texts[k]) for k in order])
             spans: list[list[dict]] = [[] for _ in texts]
-            if numbers:
+            if numbers and model.languages:
                 words = np.concatenate([texts[k] for k in order])
                 labels = viterbi(model.score(list(numbers)), words, lengths)
                 letters = np.concatenate([[0], np.cumsum(np.fromiter(map(len, numbers), np.int64)[words])])

@@ -3,33 +3,41 @@
 A page is cut into blocks at block-level tags.  Blocks inside navigation,
 headers, footers, sidebars, notices, adverts, forms and reader comments are
 left out.  The first pass decides each other block by its length, its link
-density and its share of stop words; short ones stay undecided.  The second
+density and its share of stop words, held against the rest of the page; short
+ones stay undecided.  The second
 pass gives those the label of the nearest decided blocks around them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Frequent short words of English, German, French, Spanish, Italian, Portuguese and Dutch.
-STOP_WORDS = frozenset(
-    """a an and are as at be been but by can for from had has have he her his how i in is it its more not of on or
-    our she so than that the their there they this to was we were what when which who will with would you your
-    als am an auch auf aus bei bin das dem den der des die durch ein eine einem einen einer es für hat ich im ist
-    kann man mit nach nicht noch nur oder sich sie sind so über um und uns von vor war wie wird wir zu zum zur
-    au aux avec ce ces cette dans de des du elle en est et il ils je la le les leur lui mais ne nous on ou par pas
-    plus pour qu que qui sa se ses son sont sur un une vous
-    al como con del e el ella en entre era es esta este fue ha hay la las lo los más me muy no nos o para pero por
-    porque se ser si sin sobre su sus también te tiene un una y ya yo
-    che chi ci da dei del della di gli ha il io le ma nel non per più questo si sono suo
-    ao com da das do dos em foi mais mas na não nas nos ou os pela pelo são seu sua um uma
-    aan bij dat de dit een en er had heeft het hij ik in maar met naar niet of om ook op te tot van voor was ze zijn""".split()
-)
+# Frequent short words by language.
+STOP_WORDS = {
+    "en": """a an and are as at be been but by can for from had has have he her his how i in is it its more not of on or
+        our she so than that the their there they this to was we were what when which who will with would you your""",
+    "de": """als am an auch auf aus bei bin das dem den der des die durch ein eine einem einen einer es für hat ich im ist
+        kann man mit nach nicht noch nur oder sich sie sind so über um und uns von vor war wie wird wir zu zum zur""",
+    "fr": """au aux avec ce ces cette dans de des du elle en est et il ils je la le les leur lui mais ne nous on ou par pas
+        plus pour qu que qui sa se ses son sont sur un une vous""",
+    "es": """al como con de del e el ella en entre era es esta este fue ha hay la las lo los más me muy no nos o para pero por
+        porque que se ser si sin sobre su sus también te tiene un una y ya yo""",
+    "it": "che chi ci con da dei del della di e gli ha il in io la le ma nel non per più questo si sono su suo un una",
+    "pt": "a ao com da das de do dos e em foi mais mas na não nas no nos o os ou para pela pelo que são se seu sua um uma",
+    "nl": "aan bij dat de dit een en er had heeft het hij ik in is maar met naar niet of om ook op te tot van voor was ze zijn",
+}
+LANGUAGES_OF: dict[str, list[str]] = {}
+for _language, _words in STOP_WORDS.items():
+    for _word in _words.split():
+        LANGUAGES_OF.setdefault(_word, []).append(_language)
+WORDS = re.compile(r"[^\W\d_]+").findall
 
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure
@@ -54,7 +62,9 @@ SKIPPED_NAMES = re.compile(
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 SHORT, LONG = 70, 200
-LOW_STOP_WORDS, HIGH_STOP_WORDS = 0.30, 0.32
+# A block reads like the page if it has at least this part of the page's share of stop words.  Each block
+# counts as some words longer, with the page's share, so that chance doesn't decide on blocks of few words.
+LEAST_OF_USUAL, ADDED_WORDS = 0.5, 10
 MOST_LINKED = 0.2
 
 
@@ -123,27 +133,46 @@ class Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def _first_pass(text: str, linked: int, heading: bool, in_article: bool) -> str:
-    """``good``, ``bad``, or undecided: ``short``."""
+def stop_word_shares(texts: list[str]) -> list[float]:
+    """Each block's share of stop words over the page's, in the language that has most of them on the page.
+
+    All are 1 on a page without any, whose language is none of those listed.
+    """
+    sizes, hits = [], []
+    for text in texts:
+        words = WORDS(text.lower())
+        sizes.append(len(words))
+        hits.append(Counter(chain.from_iterable(LANGUAGES_OF[w] for w in words if w in LANGUAGES_OF)))
+    page = sum(hits, Counter())
+    if not page:
+        return [1.0] * len(texts)
+    language, found = max(page.items(), key=lambda x: (x[1], x[0]))
+    usual = found / sum(sizes)
+    return [(h[language] + ADDED_WORDS * usual) / (n + ADDED_WORDS) / usual for h, n in zip(hits, sizes)]
+
+
+def _first_pass(share: float, text: str, linked: int, heading: bool, in_article: bool) -> str:
+    """``good``, ``bad``, or undecided: ``short``.  What speaks against a block inside an article element leaves it undecided."""
     if linked > MOST_LINKED * len(text):
         return "bad"
     if heading or len(text) < SHORT:
         return "short"
-    if in_article:
-        return "good"  # the page itself says so, whatever its words
-    if "©" in text and len(text) < LONG:
-        return "bad"
-    words = text.lower().split()
-    share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if share >= HIGH_STOP_WORDS:
+    if share >= LEAST_OF_USUAL and not ("©" in text and len(text) < LONG):
         return "good"
-    return "good" if share >= LOW_STOP_WORDS and len(text) > LONG else "bad"
+    return "short" if in_article else "bad"
+
+
+def _nearest(labels: Iterable[str]) -> list[str | None]:
+    """For each place, the last decided label before it."""
+    found, last = [], None
+    for label in labels:
+        found.append(last)
+        last = last if label == "short" else label
+    return found
 
 
-def _second_pass(labels: list[str], k: int, heading: bool, in_article: bool) -> str:
-    """The label that short block ``k`` takes from the nearest decided blocks before and after it."""
-    decided = lambda places: next((labels[i] for i in places if labels[i] != "short"), None)
-    before, after = decided(range(k - 1, -1, -1)), decided(range(k + 1, len(labels)))
+def _second_pass(before: str | None, after: str | None, heading: bool, in_article: bool) -> str:
+    """The label that an undecided block takes from the nearest decided blocks before and after it."""
     if in_article:
         return "bad" if before == after == "bad" else "good"
     if before is None and after is None:
@@ -159,10 +188,13 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    labels = [_first_pass(*block) for block in parser.found]
+    blocks = parser.found
+    labels = [_first_pass(share, *block) for share, block in zip(stop_word_shares([b[0] for b in blocks]), blocks)]
+    before, after = _nearest(labels), _nearest(reversed(labels))[::-1]
     kept = []
-    for k, (text, _, heading, in_article) in enumerate(parser.found):
-        label = labels[k] if labels[k] != "short" else _second_pass(labels, k, heading, in_article)
+    for label, previous, following, (text, _, heading, in_article) in zip(labels, before, after, blocks):
+        if label == "short":
+            label = _second_pass(previous, following, heading, in_article)
         if label == "good":
             kept.append(text)
     return "\n".join(kept)

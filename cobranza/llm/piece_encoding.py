@@ -58,6 +58,8 @@ class Merger:
         # The cost of each piece; the last entry is that of -1, no piece.
         self.cost = np.array([-lib.get_score(i) for i in range(len(pieces))] + [np.inf])
         self.memo: dict[str, bytes] = {}
+        # Words whose pieces the library forms in another way.
+        self.corrected = 0
 
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Id of the piece that two adjacent symbols form, or -1."""
@@ -124,7 +126,7 @@ class Merger:
         return np.array(out, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Merge new words and compare each with the library's encoding of it."""
+        """Merge new words and compare each with the library's encoding of it, which counts if they differ."""
         groups: dict[int, list[str]] = {0: [], SHORT_WORD: [], LONG_WORD: []}
         for word in words:
             plain = len(word) <= LONG_WORD and self.characters.issuperset(word)
@@ -140,7 +142,8 @@ class Merger:
         for (word, ids), expected in zip(learnt.items(), self.library.encode(texts, num_threads=1)):
             expected = expected if word[0] == SPACE_MARK else expected[apart:]
             if ids != struct.pack(f"<{len(expected)}I", *expected) and word != SPACE_MARK:
-                raise ValueError(f"merging {word!r} gives other pieces than the library's {expected}")
+                learnt[word] = struct.pack(f"<{len(expected)}I", *expected)
+                self.corrected += 1
         self.memo.update(learnt)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:

@@ -19,6 +19,8 @@ from cobranza.llm.components import connected_components
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Scheme, host and path: the host ends at the first slash, question mark or hash.
 PARTS = r"(?s)^(.*?)://([^/?#]*)([^?#]*)"
+# Scheme and host, and what follows up to the hash.
+ORIGIN = r"(?s)^((?:.*?://[^/?#]*)?)([^#]*)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
@@ -51,22 +53,27 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def _address(url: Column) -> Column:
-    """What identifies a page: its URL without the fragment."""
-    return F.substring_index(url, "#", 1)
+    """What identifies a page: its URL without the fragment, scheme and host in lower case."""
+    start = F.translate(F.regexp_extract(url, ORIGIN, 1), CAPITALS, CAPITALS.lower())
+    return F.concat(start, F.regexp_extract(url, ORIGIN, 2))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` from each page's address to those it names: canonical links and refresh redirects.
 
-    Targets are absolute, or relative to the scheme or the host.
+    Targets are absolute, or relative to the scheme, the host, the page's folder
+    or the page; a mere fragment names no other page.
     """
     origin = F.concat(F.regexp_extract("url", PARTS, 1), F.lit("://"), F.regexp_extract("url", PARTS, 2))
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(F.col("url")), "(?s)^(.*/)", 1), F.lit("")), F.lit("/"))
     named = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
     target = F.replace(F.col("target"), F.lit("&amp;"), F.lit("&"))
     absolute = (
         F.when(target.contains("://"), target)
         .when(target.startswith("//"), F.concat(F.regexp_extract("url", PARTS, 1), F.lit(":"), target))
         .when(target.startswith("/"), F.concat(origin, target))
+        .when(target.startswith("?"), F.concat(origin, path_of(F.col("url")), target))
+        .when(~target.startswith("#"), F.concat(origin, folder, target))
     )
     # Most pages name nothing: two plain searches spare them the patterns.
     mentions = F.lower("html").contains("canonical") | F.lower("html").contains("refresh")
@@ -85,7 +92,8 @@ def judge(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:
     ``links`` are pairs of addresses that show the same page.  ``rule`` is null
     where no rule fits; such a page is blocked if an alias is blocked by a rule
     and none is allowed by one.  A null URL, or one without ``://``, has an
-    empty host and path and no aliases.
+    empty host and path and no aliases.  Of fitting rules of the same length the
+    last one counts.  Repeated rows get the same verdict.
     """
     groups = connected_components(links)
     members = groups.union(groups.select("component", "component")).distinct().withColumn(
