@@ -27,15 +27,25 @@ _MONTH = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-(0?[1-9]|1[0-2])') THEN "
     "make_date(CAST(split_part({c}, '-', 1) AS INTEGER), CAST(split_part({c}, '-', 2) AS INTEGER), 1) END"
 )
-_BLANKS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)"
-_GENDER = (
-    "CASE WHEN upper(trim({c}, " + _BLANKS + ")) IN ('HOMBRE', 'H', 'MASCULINO', 'M') THEN 'M' "
-    "WHEN upper(trim({c}, " + _BLANKS + ")) IN ('MUJER', 'FEMENINO', 'F') THEN 'F' ELSE 'sin_info' END"
+BLANKS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)"
+GENDER = (
+    "CASE WHEN upper(trim({c}, " + BLANKS + ")) IN ('HOMBRE', 'H', 'MASCULINO', 'M') THEN 'M' "
+    "WHEN upper(trim({c}, " + BLANKS + ")) IN ('MUJER', 'FEMENINO', 'F') THEN 'F' ELSE 'sin_info' END"
 )
 _DEBT_DATE = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
     "WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END"
 )
+BALANCE_BAND = """
+    CASE WHEN saldo_capital > 0 AND saldo_capital <= 500000 THEN 'bajo'
+    WHEN saldo_capital > 500000 AND saldo_capital <= 2000000 THEN 'medio'
+    WHEN saldo_capital > 2000000 AND saldo_capital <= 10000000 THEN 'alto'
+    WHEN saldo_capital > 10000000 THEN 'muy_alto' END"""
+ARREARS_BAND = """
+    CASE WHEN dias_mora > -1 AND dias_mora <= 0 THEN 'al_dia'
+    WHEN dias_mora > 0 AND dias_mora <= 30 THEN 'mora_leve'
+    WHEN dias_mora > 30 AND dias_mora <= 90 THEN 'mora_grave'
+    WHEN dias_mora > 90 THEN 'critico' END"""
 _AS_OF = "DATE '2026-01-01'"
 
 
@@ -45,12 +55,14 @@ def _nan(c: str) -> str:
 
 _OTHER = [c for c in PANEL_COLUMNS if c not in ("identificacion", "mes", "fecha_carga")]
 
-CURATED_CTE = f"""
+VALID_CTE = f"""
 valid AS (
   SELECT identificacion, {_MONTH.format(c='mes')} AS mes,
          {', '.join(_nan(c) + ' AS ' + c for c in PANEL_COLUMNS if c not in ('identificacion', 'mes'))}
   FROM cartera_mes
-  WHERE identificacion <> 9999999999 AND {_MONTH.format(c='mes')} IS NOT NULL),
+  WHERE identificacion <> 9999999999 AND {_MONTH.format(c='mes')} IS NOT NULL)"""
+
+CURATED_CTE = f"""{VALID_CTE},
 curated AS (
   SELECT {', '.join(PANEL_COLUMNS)} FROM (
     SELECT *, row_number() OVER (PARTITION BY identificacion, mes
@@ -66,7 +78,7 @@ rowf AS (
 rowf2 AS (
   SELECT identificacion, mes,
     coalesce(tipo_documento, 'sin_info') AS tipo_documento,
-    {_GENDER.format(c='genero')} AS genero,
+    {GENDER.format(c='genero')} AS genero,
     coalesce(rango_edad_probable, 'sin_info') AS rango_edad_probable,
     coalesce(departamento, 'sin_info') AS departamento,
     coalesce(banco, 'sin_info') AS banco,
@@ -80,14 +92,8 @@ rowf2 AS (
     CAST(contacto_mes_actual + contacto_mes_anterior + contacto_ultimos_6meses AS INTEGER) AS contacto_total,
     CASE WHEN pago_mes_anterior = 1 OR sin_pago_previo = 0 THEN 1 ELSE 0 END AS pago_reciente,
     saldo_capital * CAST(dias_mora AS DOUBLE) AS saldo_x_mora,
-    CASE WHEN saldo_capital > 0 AND saldo_capital <= 500000 THEN 'bajo'
-         WHEN saldo_capital > 500000 AND saldo_capital <= 2000000 THEN 'medio'
-         WHEN saldo_capital > 2000000 AND saldo_capital <= 10000000 THEN 'alto'
-         WHEN saldo_capital > 10000000 THEN 'muy_alto' END AS saldo_capital_rango,
-    CASE WHEN dias_mora > -1 AND dias_mora <= 0 THEN 'al_dia'
-         WHEN dias_mora > 0 AND dias_mora <= 30 THEN 'mora_leve'
-         WHEN dias_mora > 30 AND dias_mora <= 90 THEN 'mora_grave'
-         WHEN dias_mora > 90 THEN 'critico' END AS dias_mora_categoria,
+    {BALANCE_BAND} AS saldo_capital_rango,
+    {ARREARS_BAND} AS dias_mora_categoria,
     CASE WHEN antiguedad_deuda_dias >= 0 AND antiguedad_deuda_dias <= 30 THEN '0-30d'
          WHEN antiguedad_deuda_dias > 30 AND antiguedad_deuda_dias <= 90 THEN '31-90d'
          WHEN antiguedad_deuda_dias > 90 AND antiguedad_deuda_dias <= 180 THEN '91-180d'
@@ -252,7 +258,7 @@ REFERENCE_SQL: dict[str, str] = {
         f"SELECT mes AS mes_raw, {_MONTH.format(c='mes')} AS mes, count(*) AS n_rows FROM cartera_mes GROUP BY mes"
     ),
     "normalize_gender": (
-        f"SELECT genero AS genero_raw, {_GENDER.format(c='genero')} AS genero, count(*) AS n_rows "
+        f"SELECT genero AS genero_raw, {GENDER.format(c='genero')} AS genero, count(*) AS n_rows "
         "FROM cartera_mes GROUP BY genero"
     ),
     "debt_age_days": (

@@ -32,12 +32,17 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, small, name):
+def duckdb_tables(folder):
+    """A DuckDB connection with the tables of a folder as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ["cartera_mes", "cartera_a_calificar", "predicciones"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(small, t + '.parquet')}')")
-    expected = con.execute(REFERENCE_SQL[name]).fetchall()
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql(spark, small, name):
+    expected = duckdb_tables(small).execute(REFERENCE_SQL[name]).fetchall()
     got = [tuple(r) for r in QUERIES[name](spark, small).collect()]
     assert _rows(got) == _rows(expected)
