@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,19 @@ def test_select_by_type(spark, small):
         "tipo_documento", "genero", "rango_edad_probable", "departamento", "banco", "antiguedad_deuda"]
     with pytest.raises(ValueError):
         P.columns_of_kind(raw, "blob")
+
+
+def test_correlations_come_from_one_row_per_pair_and_task(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(1e6, 1, 900)
+    columns = {"a": x, "b": x + rng.normal(0, 2, 900), "c": np.full(900, 0.1), "d": np.where(np.arange(900) % 3, np.nan, -x)}
+    table = spark.createDataFrame(list(zip(*[v.tolist() for v in columns.values()])), "a double, b double, c double, d double").repartition(7)
+    pairs = P.correlation_pairs(table, list("abcd"))
+    found = {(r.a, r.b): r.r for r in pairs.collect()}
+    assert len(found) == 16 and found["a", "c"] is found["c", "c"] is None
+    assert found["a", "a"] == pytest.approx(1) and found["d", "a"] == found["a", "d"] == pytest.approx(-1)
+    assert found["a", "b"] == pytest.approx(np.corrcoef(columns["a"], columns["b"])[0, 1], abs=1e-9)
+    assert {r.column_name: r.r for r in P.target_correlation(table, ["b", "c"], "a").collect()} == {"b": pytest.approx(found["a", "b"]), "c": None}
+    assert set(P.correlation_pairs(table.limit(0), ["a", "b"]).collect()) == {(a, b, None) for a in "ab" for b in "ab"}
+    # Hundreds of aggregates in one pass would be too much code to compile.
+    assert "regr" not in _plan(pairs) and "MapInPandas" in _plan(pairs)
