@@ -126,3 +126,14 @@ def test_correlations_come_from_one_row_per_pair_and_task(spark):
     assert set(P.correlation_pairs(table.limit(0), ["a", "b"]).collect()) == {(a, b, None) for a in "ab" for b in "ab"}
     # Hundreds of aggregates in one pass would be too much code to compile.
     assert "regr" not in _plan(pairs) and "MapInPandas" in _plan(pairs)
+
+
+def test_repeats_by_load_without_shuffling_whole_rows(spark, small, tmp_path):
+    one = read_raw_panel(spark, small).limit(1)
+    # Made-up loads: a row twice, and two rows that differ in which column is null.
+    other = [one.withColumns({a: F.lit(None).cast("int"), b: F.lit(1)}) for a, b in (("pago_mes_anterior", "sin_pago_previo"), ("sin_pago_previo", "pago_mes_anterior"))]
+    one.union(one).union(other[0]).union(other[1]).write.parquet(str(tmp_path / "cartera_mes.parquet"))
+    found = PR.data_quality_by_load(spark, str(tmp_path))
+    assert [(r["rows"], r.repeats) for r in found.collect()] == [(4, 1)]
+    plan = _plan(PR.data_quality_by_load(spark, small))
+    assert "departamento" not in plan[:plan.rindex("Exchange")]
