@@ -137,3 +137,8 @@ def test_repeats_by_load_without_shuffling_whole_rows(spark, small, tmp_path):
     assert [(r["rows"], r.repeats) for r in found.collect()] == [(4, 1)]
     plan = _plan(PR.data_quality_by_load(spark, small))
     assert "departamento" not in plan[:plan.rindex("Exchange")]
+
+
+def test_only_the_panels_own_columns_are_shuffled_by_debtor(spark, small):
+    plan = _plan(PQ.build_features(spark, small))
+    assert "saldo_x_mora" in plan and "saldo_x_mora" not in plan[plan.index("Exchange"):]
