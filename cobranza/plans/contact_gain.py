@@ -46,7 +46,9 @@ def _terms(contact: Column) -> list[Column]:
 
 def contact_gains(raw: DataFrame, raw_new: DataFrame) -> DataFrame:
     """Payment probability of every new debtor with and without a call, ranked by the difference."""
-    panel = curate(raw)
+    out = run_folder(raw.sparkSession, "contact-gain")
+    # Fitting and scoring both take several passes over these.
+    panel = written(curate(raw), os.path.join(out, "panel"))
     rows = FE.build_features(panel).where(F.col(CONTACT).isNotNull() & F.col("pago").isNotNull())
     rows = rows.select(F.col("pago").cast("double").alias("label"), array_to_vector(F.array(*_terms(F.col(CONTACT)))).alias("features"))
     model = LogisticRegression(regParam=PENALTY, maxIter=200).fit(rows)
@@ -60,7 +62,7 @@ def contact_gains(raw: DataFrame, raw_new: DataFrame) -> DataFrame:
     # Whether the new debtors have been called already must not matter, not even for which of two loads counts.
     new = FE.new_month_full_features(panel, curate(raw_new.withColumn(CONTACT, F.lit(0))))
     gains = new.select(ENTITY, PERIOD, probability(1).alias("pago_con_contacto"), probability(0).alias("pago_sin_contacto"))
-    gains = gains.withColumn("efecto", F.col("pago_con_contacto") - F.col("pago_sin_contacto"))
+    gains = written(gains.withColumn("efecto", F.col("pago_con_contacto") - F.col("pago_sin_contacto")), os.path.join(out, "gains"))
     return global_row_number(gains, [F.desc("efecto"), F.asc(ENTITY), F.asc(PERIOD)], "orden")
 
 

@@ -24,3 +24,10 @@ def test_own_contact_changes_nothing(spark, small):
     called = new.withColumn(G.CONTACT, 1 - F.col(G.CONTACT))
     a, b = ({r.identificacion: round(r.efecto, 9) for r in G.contact_gains(raw, rows).collect()} for rows in (new, called))
     assert a == b and a
+
+
+def test_the_panel_is_curated_once(spark, small):
+    raw, seen = read_raw_panel(spark, small), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda label: seen.add(1) or label, "int").asNondeterministic()
+    assert G.contact_gains(raw.withColumn("pago", counted("pago")), read_raw_new_month(spark, small)).count() > 0
+    assert 0 < seen.value <= raw.count()
