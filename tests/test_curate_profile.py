@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cobranza.operators import profile as P
+from cobranza.plans import model_queries as MQ
 from cobranza.plans import panel_queries as PQ
 from cobranza.plans import profile_queries as PR
 from cobranza.sources import curate as CU
@@ -142,3 +143,7 @@ def test_repeats_by_load_without_shuffling_whole_rows(spark, small, tmp_path):
 def test_only_the_panels_own_columns_are_shuffled_by_debtor(spark, small):
     plan = _plan(PQ.build_features(spark, small))
     assert "saldo_x_mora" in plan and "saldo_x_mora" not in plan[plan.index("Exchange"):]
+
+
+def test_columns_are_aligned_on_stored_rows(spark, small):
+    assert "Window" not in _plan(MQ.align_columns(spark, small))
