@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cobranza.operators import scale as S
+from cobranza.plans import model_queries as MQ
 from cobranza.plans import models as MD
 from cobranza.plans.panel_queries import feature_table
 
@@ -149,3 +150,13 @@ def test_same_seed_gives_same_scores(spark, small):
         runs.append(sorted(tuple(r) for r in scored.collect()))
         assert fit.oversampled.after[1] >= fit.oversampled.before[1]
     assert runs[0] == runs[1] and len(runs[0]) > 0
+
+
+def test_logistic_coefficients_need_no_boosted_trees(spark, small, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the boosted model isn't part of this result")
+
+    monkeypatch.setattr(MD, "train_boosted", refuse)
+    monkeypatch.setattr(MQ, "_FITS", {})
+    terms = [r.term for r in MQ.train_logistic(spark, small).collect()]
+    assert terms[-1] == "intercept" and len(terms) > 1
